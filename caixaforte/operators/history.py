@@ -112,10 +112,12 @@ def scd2_audit(dim: DataFrame, key: str) -> DataFrame:
     issues = F.array(
         F.when(F.col("sobreposicao") > 0, F.struct(F.lit("sobreposicao").alias("problema"),
                                                      F.col("sobreposicao").alias("n"))),
-        F.when(F.col("lacuna") > 0, F.struct(F.lit("lacuna"), F.col("lacuna"))),
-        F.when(F.col("_current") > 1, F.struct(F.lit("varios_atuais"), F.col("_current"))),
-        F.when(F.col("_current") == 0, F.struct(F.lit("sem_atual"), F.col("_current"))),
-        F.when(F.col("fim_antes_inicio") > 0, F.struct(F.lit("fim_antes_inicio"), F.col("fim_antes_inicio"))))
+        F.when(F.col("lacuna") > 0, F.struct(F.lit("lacuna").alias("problema"), F.col("lacuna").alias("n"))),
+        F.when(F.col("_current") > 1, F.struct(F.lit("varios_atuais").alias("problema"),
+                                               F.col("_current").alias("n"))),
+        F.when(F.col("_current") == 0, F.struct(F.lit("sem_atual").alias("problema"), F.col("_current").alias("n"))),
+        F.when(F.col("fim_antes_inicio") > 0, F.struct(F.lit("fim_antes_inicio").alias("problema"),
+                                                       F.col("fim_antes_inicio").alias("n"))))
     return (per_key.select(key, F.explode(F.array_compact(issues)).alias("_i"))
             .select(key, F.col("_i.problema").alias("problema"), F.col("_i.n").cast("bigint").alias("n")))
 
