@@ -237,7 +237,12 @@ class Warehouse:
 
     @cached_property
     def _transactions_checked(self) -> tuple[DataFrame, DataFrame]:
-        t = self.transactions_latest.select(
+        return self.check_transactions(self.transactions_latest)
+
+    def check_transactions(self, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Type and validate latest raw transaction rows against this
+        warehouse's dimensions: (accepted, rejected with reasons)."""
+        t = latest.select(
             "source_system", "id_transacao_natural", "ingestion_id", "ingestion_ts",
             parse_date(F.col("data_transacao")).alias("data_transacao"),
             parse_date(F.col("data_competencia")).alias("data_competencia"),
@@ -294,15 +299,7 @@ class Warehouse:
         """Accepted transactions (trusted.transacoes_financeiras) with the
         dimension keys valid on the transaction date."""
         acc = self._transactions_checked[0]
-        acc = acc.join(self.transaction_keys, ["source_system", "id_transacao_natural"])
-        return acc.select(
-            "transacao_sk", "source_system", "id_transacao_natural", "id_area_natural", "id_parceiro_natural",
-            "id_categoria_natural", "area_sk", "parceiro_sk", "categoria_sk",
-            F.lit(UNKNOWN_KEY).cast("bigint").alias("funcionario_sk"), "moeda_sk", "codigo_iso",
-            "data_transacao", "data_competencia", "valor_bruto", "valor_liquido", "data_cotacao",
-            "taxa_cambio", "tipo_transacao", "forma_pagamento", "status_pagamento",
-            F.lit("Lançado").alias("status_contabil"), F.lit(None).cast("string").alias("numero_documento"),
-            "descricao_limpa", "ingestion_id", "ingestion_ts")
+        return trusted_transaction_rows(acc.join(self.transaction_keys, ["source_system", "id_transacao_natural"]))
 
     @property
     def transaction_rejects(self) -> DataFrame:
@@ -311,40 +308,17 @@ class Warehouse:
     # ------------------------------------------------------------- settlements
     @cached_property
     def _parents(self) -> DataFrame:
-        """Accepted transactions reduced to one row per natural id, so that
-        linking settlements never fans out: n_pais counts the candidates."""
-        t = self.transactions
-        return t.groupBy("id_transacao_natural").agg(
-            F.count(F.lit(1)).alias("n_pais"),
-            F.min(F.struct("source_system", "transacao_sk", "codigo_iso", "moeda_sk", "id_area_natural",
-                           "id_parceiro_natural", "funcionario_sk", "data_transacao", "tipo_transacao",
-                           "taxa_cambio", "status_pagamento")).alias("_p"))
+        return parents_of(self.transactions)
 
-    def _settlements_checked(self, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def settlements_latest(self, kind: str) -> DataFrame:
         s = SETTLEMENTS[kind]
         r = self.raw.table(s["table"]).withColumn(s["nat"], natural_key(F.col(s["raw_id"]))) \
             .filter(F.col(s["nat"]).isNotNull())
-        latest = dedupe_latest(r, ["source_system", s["nat"]])
-        typed = latest.select(
-            "source_system", s["nat"], "ingestion_id", "ingestion_ts",
-            natural_key(F.col("id_transacao_raw")).alias("id_transacao_natural"),
-            parse_date(F.col(s["date"])).alias(s["date"]),
-            parse_money(F.col(s["value"])).alias(s["value"]),
-            normalize_label(F.col(s["method"])).alias(s["method"]),
-            blank_to_null(F.col("comprovante")).alias("comprovante"))
-        j = typed.join(self._parents, "id_transacao_natural", "left") \
-            .withColumn("n_pais", F.coalesce("n_pais", F.lit(0)).cast("bigint"))
-        rules = [
-            ("data_invalida", F.col(s["date"]).isNull()),
-            ("valor_invalido", F.col(s["value"]).isNull()),
-            ("metodo_ausente", F.col(s["method"]).isNull()),
-            ("transacao_ausente", F.col("id_transacao_natural").isNull()),
-            ("varios_pais", F.col("n_pais") > 1),
-        ]
-        valid, rejected = validate(j, rules)
-        accepted = valid.filter(F.col("n_pais") == 1)
-        orphans = valid.filter(F.col("n_pais") == 0)
-        return accepted, orphans, rejected
+        return dedupe_latest(r, ["source_system", s["nat"]])
+
+    def _settlements_checked(self, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return check_settlements(kind, self.settlements_latest(kind), self._parents)
+
 
     def settlements(self, kind: str) -> DataFrame:
         """Accepted settlements of ``kind`` ('pagamento' or 'recebimento')
@@ -410,3 +384,55 @@ class Warehouse:
             (-F.col("valor_pago")).cast("decimal(18,2)").alias("valor"), F.col("metodo_pagamento").alias("metodo"),
             "id_transacao_natural", "data_transacao", "id_parceiro_natural")
         return rec.unionByName(pay)
+
+
+def parents_of(transactions: DataFrame) -> DataFrame:
+    """Accepted transactions reduced to one row per natural id, so that
+    linking settlements never fans out: n_pais counts the candidates."""
+    return transactions.groupBy("id_transacao_natural").agg(
+        F.count(F.lit(1)).alias("n_pais"),
+        F.min(F.struct("source_system", "transacao_sk", "codigo_iso", "moeda_sk", "id_area_natural",
+                       "id_parceiro_natural", "funcionario_sk", "data_transacao", "tipo_transacao",
+                       "taxa_cambio", "status_pagamento")).alias("_p"))
+
+
+def check_settlements(kind: str, latest: DataFrame, parents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Type, validate and link latest settlement rows of ``kind``:
+    (accepted with one parent, valid orphans, rejected with reasons)."""
+    s = SETTLEMENTS[kind]
+    typed = latest.select(
+        "source_system", s["nat"], "ingestion_id", "ingestion_ts",
+        natural_key(F.col("id_transacao_raw")).alias("id_transacao_natural"),
+        parse_date(F.col(s["date"])).alias(s["date"]),
+        parse_money(F.col(s["value"])).alias(s["value"]),
+        normalize_label(F.col(s["method"])).alias(s["method"]),
+        blank_to_null(F.col("comprovante")).alias("comprovante"))
+    j = typed.join(parents, "id_transacao_natural", "left") \
+        .withColumn("n_pais", F.coalesce("n_pais", F.lit(0)).cast("bigint"))
+    rules = [
+        ("data_invalida", F.col(s["date"]).isNull()),
+        ("valor_invalido", F.col(s["value"]).isNull()),
+        ("metodo_ausente", F.col(s["method"]).isNull()),
+        ("transacao_ausente", F.col("id_transacao_natural").isNull()),
+        ("varios_pais", F.col("n_pais") > 1),
+    ]
+    valid, rejected = validate(j, rules)
+    accepted = valid.filter(F.col("n_pais") == 1)
+    orphans = valid.filter(F.col("n_pais") == 0)
+    return accepted, orphans, rejected
+
+
+TRUSTED_TRANSACTION_COLUMNS = [
+    "transacao_sk", "source_system", "id_transacao_natural", "id_area_natural", "id_parceiro_natural",
+    "id_categoria_natural", "area_sk", "parceiro_sk", "categoria_sk", "funcionario_sk", "moeda_sk", "codigo_iso",
+    "data_transacao", "data_competencia", "valor_bruto", "valor_liquido", "data_cotacao", "taxa_cambio",
+    "tipo_transacao", "forma_pagamento", "status_pagamento", "status_contabil", "numero_documento",
+    "descricao_limpa", "ingestion_id", "ingestion_ts"]
+
+
+def trusted_transaction_rows(accepted: DataFrame) -> DataFrame:
+    """Accepted, keyed transaction rows in the trusted layout."""
+    return accepted.withColumn("funcionario_sk", F.lit(UNKNOWN_KEY).cast("bigint")) \
+        .withColumn("status_contabil", F.lit("Lançado")) \
+        .withColumn("numero_documento", F.lit(None).cast("string")) \
+        .select(*TRUSTED_TRANSACTION_COLUMNS)
