@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caixaforte.session import materialize
+
 
 def _default_buckets(df: DataFrame) -> int:
     return max(4, df.sparkSession.sparkContext.defaultParallelism * 4)
@@ -21,7 +23,7 @@ def _default_buckets(df: DataFrame) -> int:
 
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str], sk: str,
                           start_after: int | DataFrame = 0, range_col: str | None = None,
-                          buckets: int | None = None) -> DataFrame:
+                          buckets: int | None = None, materialized: bool = False) -> DataFrame:
     """Add ``sk``: start_after+1, start_after+2, ... without gaps.
 
     With ``range_col`` (numeric) the keys increase with ``order`` across the

@@ -98,18 +98,18 @@ def daily_rates(quotes: DataFrame) -> DataFrame:
     return filled.select("codigo_iso", "dia", "data_cotacao", "taxa_cambio")
 
 
-def attach_fx_rate(tx: DataFrame, quotes: DataFrame, code: str = "codigo_iso",
+def attach_fx_rate(tx: DataFrame, rates: DataFrame, code: str = "codigo_iso",
                    day: str = "data_transacao", base: str = "BRL", unknown: str = "XXX") -> DataFrame:
     """Add data_cotacao and taxa_cambio (BRL per unit) from the last quote on
     or before ``day``. BRL is 1 with no quote date; the unknown currency and
     days before a code's first quote get NULLs. Days after the last quote
     take the last quote.
 
-    The lookup is an equi-join on (code, day clamped to the code's last quote
+    ``rates`` is the dense grid of ``daily_rates``. The lookup is an equi-join on (code, day clamped to the code's last quote
     day) against the dense daily grid, so each row probes one hash entry
     instead of scanning a code's whole quote history.
     """
-    grid = daily_rates(quotes)
+    grid = rates
     last = grid.groupBy("codigo_iso").agg(F.max("dia").alias("_last"))
     last = broadcast_if_small(last.withColumnRenamed("codigo_iso", "_lc"))
     g = broadcast_if_small(grid.select(F.col("codigo_iso").alias("_gc"), F.col("dia").alias("_gd"),

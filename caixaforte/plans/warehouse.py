@@ -20,9 +20,10 @@ from caixaforte.functions import (
 from caixaforte.operators.history import dedupe_latest, scd2_history
 from caixaforte.operators.keys import assign_surrogate_keys
 from caixaforte.operators.lookups import (
-    attach_fx_rate, broadcast_if_small, lookup_key_as_of, resolve_department,
+    attach_fx_rate, broadcast_if_small, daily_rates, lookup_key_as_of, resolve_department,
 )
 from caixaforte.operators.quality import validate
+from caixaforte.session import materialize
 from caixaforte.sources.raw import RawTables
 from caixaforte.specs import BASE_CURRENCY, UNKNOWN_CURRENCY, UNKNOWN_KEY
 
@@ -76,7 +77,7 @@ class Warehouse:
     def areas(self) -> DataFrame:
         """Type-2 history of departments (trusted.areas), without the unknown member."""
         versions = scd2_history(self._areas_checked[0], "id_area_natural", AREA_TRACKED)
-        return assign_surrogate_keys(versions, ["id_area_natural", "vigencia_inicio"], "area_sk")
+        return materialize(assign_surrogate_keys(versions, ["id_area_natural", "vigencia_inicio"], "area_sk"))
 
     @property
     def area_rejects(self) -> DataFrame:
@@ -128,8 +129,9 @@ class Warehouse:
                            "_p.prazo_medio")
         enriched = versions.join(best, ["id_parceiro_natural", "vigencia_inicio"], "left")
         keyed = assign_surrogate_keys(enriched, ["id_parceiro_natural", "vigencia_inicio"], "parceiro_sk")
-        return keyed.select("parceiro_sk", "id_parceiro_natural", *PARTNER_TRACKED, "setor_atuacao",
-                            "rating_credito", "prazo_medio", "vigencia_inicio", "vigencia_fim", "is_current")
+        return materialize(keyed.select("parceiro_sk", "id_parceiro_natural", *PARTNER_TRACKED, "setor_atuacao",
+                                        "rating_credito", "prazo_medio", "vigencia_inicio", "vigencia_fim",
+                                        "is_current"))
 
     @property
     def partner_rejects(self) -> DataFrame:
@@ -155,7 +157,8 @@ class Warehouse:
     def categories(self) -> DataFrame:
         """Type-2 history of accounting categories (trusted.categorias_contabeis)."""
         versions = scd2_history(self._categories_checked[0], "id_categoria_natural", CATEGORY_TRACKED)
-        return assign_surrogate_keys(versions, ["id_categoria_natural", "vigencia_inicio"], "categoria_sk")
+        return materialize(assign_surrogate_keys(versions, ["id_categoria_natural", "vigencia_inicio"],
+                                                 "categoria_sk"))
 
     @property
     def category_rejects(self) -> DataFrame:
@@ -194,9 +197,10 @@ class Warehouse:
         v = v.withColumn("data_demissao", F.lit(None).cast("date")) \
             .withColumn("status_funcionario", F.lit("ATIVO"))
         keyed = assign_surrogate_keys(v, ["id_funcionario_natural", "vigencia_inicio"], "funcionario_sk")
-        return keyed.select("funcionario_sk", "id_funcionario_natural", "nome", "cpf", "cargo", "area_natural",
-                            "area_sk", "data_admissao", "data_demissao", "status_funcionario", "tipo_contrato",
-                            "vigencia_inicio", "vigencia_fim", "is_current")
+        return materialize(keyed.select(
+            "funcionario_sk", "id_funcionario_natural", "nome", "cpf", "cargo", "area_natural", "area_sk",
+            "data_admissao", "data_demissao", "status_funcionario", "tipo_contrato", "vigencia_inicio",
+            "vigencia_fim", "is_current"))
 
     @property
     def employee_rejects(self) -> DataFrame:
@@ -223,8 +227,8 @@ class Warehouse:
         known = seeded.filter(F.col("moeda_sk").isNotNull())
         fresh = assign_surrogate_keys(seeded.filter(F.col("moeda_sk").isNull()).drop("moeda_sk"),
                                       ["codigo_iso"], "moeda_sk")
-        return known.unionByName(fresh.select(*known.columns)).select(
-            "moeda_sk", "codigo_iso", "nome_moeda", "simbolo", "pais_referencia", "criado_em", "atualizado_em")
+        return materialize(known.unionByName(fresh.select(*known.columns)).select(
+            "moeda_sk", "codigo_iso", "nome_moeda", "simbolo", "pais_referencia", "criado_em", "atualizado_em"))
 
     # ------------------------------------------------------------ transactions
     @cached_property
@@ -269,8 +273,7 @@ class Warehouse:
                              found="_categoria_ok")
         t = lookup_key_as_of(t, "id_parceiro_natural", "data_transacao", self.partners, "id_parceiro_natural",
                              ["parceiro_sk"], keep_unmatched_day=True, found="_parceiro_ok")
-        t = attach_fx_rate(t, self.raw.table("cotacoes_cambio"), "codigo_iso", "data_transacao",
-                           BASE_CURRENCY, UNKNOWN_CURRENCY)
+        t = attach_fx_rate(t, self.rate_grid, "codigo_iso", "data_transacao", BASE_CURRENCY, UNKNOWN_CURRENCY)
         rules = [
             ("data_transacao_invalida", F.col("data_transacao").isNull()),
             ("data_competencia_invalida", F.col("data_competencia").isNull()),
@@ -287,6 +290,11 @@ class Warehouse:
         drop = ["_area_ok", "_categoria_ok", "_parceiro_ok"]
         return accepted.drop(*drop), rejected.drop(*drop)
 
+    @cached_property
+    def rate_grid(self) -> DataFrame:
+        """Dense daily exchange rates (see ``daily_rates``), computed once."""
+        return materialize(daily_rates(self.raw.table("cotacoes_cambio")))
+
     @cached_property
     def transaction_keys(self) -> DataFrame:
         """transacao_sk per (source_system, id_transacao_natural) of every
@@ -299,7 +307,8 @@ class Warehouse:
         """Accepted transactions (trusted.transacoes_financeiras) with the
         dimension keys valid on the transaction date."""
         acc = self._transactions_checked[0]
-        return trusted_transaction_rows(acc.join(self.transaction_keys, ["source_system", "id_transacao_natural"]))
+        return materialize(trusted_transaction_rows(
+            acc.join(self.transaction_keys, ["source_system", "id_transacao_natural"])))
 
     @property
     def transaction_rejects(self) -> DataFrame:

@@ -73,3 +73,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it from there:
+    cuts the lineage of a table that several later steps read, so it is
+    computed once. Uses reliable checkpoints (they survive lost executors)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
