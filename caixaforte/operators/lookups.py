@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 from caixaforte.functions import fold_text
 from caixaforte.operators.history import first_version_flag
 
-# Largest dimension we broadcast by hand (rows); above it Spark decides.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest dimension we broadcast by hand (bytes, as the planner estimates
+# them from the files on disk); above it the join shuffles and adaptive
+# execution may still broadcast it at run time from measured sizes.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the frame has at most ``limit`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes for tables
+    read from storage; very large when unknown). Runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count reads at most ``limit + 1`` rows of the (small, derived)
-    dimension, so it stays cheap; a frame over the bound is returned as is.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast hint only when the planner's size estimate of ``df`` is at
+    most ``limit`` bytes; otherwise return it unchanged."""
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def with_first_flag(dim: DataFrame, key: str) -> DataFrame:

@@ -76,8 +76,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and read it from there:
-    cuts the lineage of a table that several later steps read, so it is
-    computed once. Uses reliable checkpoints (they survive lost executors)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the shared checkpoint folder and read
+    it back: cuts the lineage of a table that later steps read several
+    times, so it is computed once (one pass, unlike an eager RDD
+    checkpoint, which computes its input twice), and gives the planner the
+    table's real size on disk. Survives lost executors."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tabelas/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
