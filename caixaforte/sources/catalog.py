@@ -56,7 +56,7 @@ def data_dictionary(spark: SparkSession, prefix: str = "") -> DataFrame:
         db_comment = spark.catalog.getDatabase(db).description
         for t in spark.catalog.listTables(db):
             table_comment = t.description
-            for c in spark.catalog.listColumns(t.name, db):
+            for c in spark.catalog.listColumns(f"{db}.{t.name}"):
                 rows.append((layer, db_comment, t.name, table_comment, c.name, c.dataType, c.nullable,
                              c.description))
     schema = ("camada string, comentario_camada string, tabela string, comentario_tabela string, coluna string, "
