@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from caixaforte.session import materialize
 
 
+# Range buckets compare each row with every boundary, so they stay few.
+MAX_RANGE_BUCKETS = 1024
+
+
 def _default_buckets(df: DataFrame) -> int:
     return max(4, df.sparkSession.sparkContext.defaultParallelism * 4)
 
@@ -39,6 +43,7 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], sk: str,
         start = int(start_after)
     n_buckets = buckets or _default_buckets(df)
     if range_col is not None:
+        n_buckets = min(n_buckets, MAX_RANGE_BUCKETS)
         qs = [i / n_buckets for i in range(1, n_buckets)]
         row = df.agg(F.percentile_approx(range_col, qs, 10000).alias("q")).first()
         bounds = sorted(set(row["q"] or []))
@@ -53,8 +58,12 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], sk: str,
     counts = sorted((r[0], r[1]) for r in tagged.groupBy("_bucket").count().collect())
     offsets, total = [], start
     for b, n in counts:
-        offsets.extend([F.lit(b), F.lit(total)])
+        offsets.append((b, total))
         total += n
-    offset = F.element_at(F.create_map(*offsets), F.col("_bucket")) if offsets else F.lit(start)
+    spark = df.sparkSession
+    # one row per bucket: a size bound set by ``buckets``, so it is broadcast
+    table = F.broadcast(spark.createDataFrame(offsets or [(0, start)], "_bucket int, _offset bigint"))
     w = Window.partitionBy("_bucket").orderBy(*order)
-    return tagged.withColumn(sk, (offset + F.row_number().over(w)).cast("bigint")).drop("_bucket")
+    numbered = tagged.withColumn("_n", F.row_number().over(w))
+    return numbered.join(table, "_bucket").withColumn(sk, (F.col("_offset") + F.col("_n")).cast("bigint")) \
+        .drop("_bucket", "_offset", "_n")
