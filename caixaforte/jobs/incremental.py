@@ -4,6 +4,8 @@ what changed, and returns the stored result read back."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from caixaforte.operators.lookups import lookup_key_as_of
 from caixaforte.plans import balances, incremental, reports
 from caixaforte.plans.warehouse import PARTNER_TRACKED, Warehouse
 from caixaforte.session import run_folder
-from caixaforte.sources.layers import write_layer
+from caixaforte.sources.layers import claim_table, write_layer
 from caixaforte.sources.raw import RawTables
 from caixaforte.jobs.trusted import RAW_PARTNER_TRACKED
 
@@ -55,11 +57,14 @@ def refresh_income_statement(spark: SparkSession, root: str, stored_before: str
     old = Warehouse(spark, root, landed_before=stored_before)
     new = Warehouse(spark, root)
     path = f"{run_folder(spark, 'dre')}/dre"
+    token = uuid.uuid4().hex
     write_layer(reports.income_statement(old.transactions), path, partition_by=["ano_mes"])
+    claim_table(spark, path, token)
     late = new.raw.table("raw_transacoes").filter(F.col("ingestion_ts") >= F.lit(stored_before).cast("timestamp_ntz")) \
         .select("source_system", natural_key(F.col("id_transacao_raw")).alias("id_transacao_natural"))
     touched = incremental.touched_accrual_months(old.transactions, new.transactions, late)
-    incremental.refresh_partitions(spark, path, reports.income_statement(new.transactions), touched, "ano_mes")
+    incremental.refresh_partitions(spark, path, reports.income_statement(new.transactions), touched, "ano_mes",
+                                   token)
     return spark.read.parquet(path).select("ano_mes", "id_area_natural", "codigo_iso", "receita", "despesa",
                                            "resultado", "deducoes")
 

@@ -30,16 +30,17 @@ def touched_accrual_months(old_tx: DataFrame, new_tx: DataFrame, new_raw_keys: D
 
 
 def refresh_partitions(spark: SparkSession, stored_path: str, fresh: DataFrame, touched: DataFrame,
-                       column: str) -> None:
+                       column: str, run_token: str) -> None:
     """Rewrite only the ``touched`` partitions of a stored table with the
     ``fresh`` rows of those partitions; a touched partition left without
-    rows is removed."""
+    rows is removed, which is allowed only for a table this run created
+    (see ``claim_table``)."""
     rows = fresh.join(touched, column, "left_semi")
     write_layer(rows, stored_path, partition_by=[column], mode="overwrite")
     present = {r[0] for r in rows.select(column).distinct().collect()}
     for r in touched.collect():
         if r[0] not in present:
-            remove_own_partition(spark, stored_path, column, r[0])
+            remove_own_partition(spark, stored_path, column, r[0], run_token)
 
 
 def merge_history_batches(spark: SparkSession, rows: DataFrame, key: str, tracked: Sequence[str], state: str,

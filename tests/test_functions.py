@@ -48,6 +48,7 @@ def test_clean_description(spark):
 
 
 def test_normalize_document(spark):
+    # made-up tax ids
     values = ["123.456.789-09", "12.345.678/0001-95", "ISENTO", "1234567890", None, " 12345678909 "]
     docs = one_col(spark, values, lambda c: fx.normalize_document(c)[0])
     kinds = one_col(spark, values, lambda c: fx.normalize_document(c)[1])
