@@ -34,8 +34,12 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], sk: str,
     whole table: buckets are value ranges cut at approximate quantiles of
     ``range_col``. Without it buckets are hash buckets of ``order``: keys are
     unique and dense but only increase within a bucket. Either way the result
-    depends only on the data, not on partitioning.
+    depends only on the data, not on partitioning. The input is read more than
+    once (boundaries, counts, numbering), so it is materialized first unless
+    ``materialized`` says it already is.
     """
+    if not materialized:
+        df = materialize(df)
     if isinstance(start_after, DataFrame):
         v = start_after.first()[0]
         start = int(v) if v is not None else 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caixaforte.operators.history import scd2_history, scd2_merge
-from caixaforte.sources.layers import list_children, read_text, remove_own_partition, write_layer, write_text
+from caixaforte.sources.layers import read_text, remove_own_partition, write_layer, write_text
 
 
 def touched_accrual_months(old_tx: DataFrame, new_tx: DataFrame, new_raw_keys: DataFrame,
