@@ -19,10 +19,9 @@ from caixaforte.session import materialize
 
 # Range buckets compare each row with every boundary, so they stay few.
 MAX_RANGE_BUCKETS = 1024
-
-
-def _default_buckets(df: DataFrame) -> int:
-    return max(4, df.sparkSession.sparkContext.defaultParallelism * 4)
+# The number of buckets decides which row gets which key, so it must not
+# depend on the cluster.
+BUCKETS = 256
 
 
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str], sk: str,
@@ -45,7 +44,7 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], sk: str,
         start = int(v) if v is not None else 0
     else:
         start = int(start_after)
-    n_buckets = buckets or _default_buckets(df)
+    n_buckets = buckets or BUCKETS
     if range_col is not None:
         n_buckets = min(n_buckets, MAX_RANGE_BUCKETS)
         qs = [i / n_buckets for i in range(1, n_buckets)]

@@ -7,12 +7,14 @@ that the result equals a full rebuild over all rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caixaforte.operators.history import scd2_history, scd2_merge
+from caixaforte.session import materialize
 from caixaforte.sources.layers import read_text, remove_own_partition, write_layer, write_text
 
 
@@ -52,6 +54,7 @@ def merge_history_batches(spark: SparkSession, rows: DataFrame, key: str, tracke
     whole if the batch is applied again) and each step writes the history
     it leaves; ``state/_ultimo`` records the last applied batch, so a
     restart resumes after it and applying a batch twice changes nothing.
+    Rows that have joined an applied batch since are merged at the restart.
     Returns the history after the last batch.
     """
     batches = sorted(r[0] for r in rows.select(batch_col).distinct().collect())
@@ -60,7 +63,15 @@ def merge_history_batches(spark: SparkSession, rows: DataFrame, key: str, tracke
     log_schema = rows.schema
     hist_path = None
     if last is not None:
-        hist_path = f"{state}/historico/lote={last}"
+        last, hist_path = last.split("\n")
+        log = spark.read.schema(log_schema).parquet(f"{state}/log").select(*rows.columns)
+        late = materialize(rows.filter(F.col(batch_col) <= last).exceptAll(log))
+        if not late.isEmpty():
+            hist = scd2_merge(spark.read.parquet(hist_path), log.select(*cols), late.select(*cols), key, tracked)
+            hist_path = f"{state}/historico/atrasados-{uuid.uuid4().hex}"
+            hist.write.parquet(hist_path)
+            write_text(spark, f"{state}/_ultimo", f"{last}\n{hist_path}")
+            late.write.mode("append").partitionBy(batch_col).parquet(f"{state}/log")
     for b in batches:
         if last is not None and b <= last:
             continue
@@ -75,6 +86,6 @@ def merge_history_batches(spark: SparkSession, rows: DataFrame, key: str, tracke
         write_layer(batch, f"{state}/log", partition_by=[batch_col])
         hist_path = f"{state}/historico/lote={b}"
         hist.write.mode("overwrite").parquet(hist_path)
-        write_text(spark, f"{state}/_ultimo", b)
+        write_text(spark, f"{state}/_ultimo", f"{b}\n{hist_path}")
         last = b
     return spark.read.parquet(hist_path)

@@ -181,7 +181,7 @@ def settlement_profile(settlements: DataFrame, by: str = "partner") -> DataFrame
         F.count(F.lit(1)).alias("n"), F.sum("valor").cast("decimal(28,2)").alias("valor"),
         F.sum(days * F.col("valor")).alias("_dv"))
     return g.select(key, "kind", "codigo_iso", "n", "valor",
-                    F.when(F.col("valor") != 0, (F.col("_dv") / F.col("valor")).cast("double"))
+                    F.when(F.col("valor") != 0, F.col("_dv").cast("double") / F.col("valor").cast("double"))
                     .alias("dias_ponderados"))
 
 
