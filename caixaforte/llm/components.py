@@ -10,7 +10,8 @@ from caixaforte.session import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a, b, any
-    order), where component is the smallest node reachable.
+    order), where component is the smallest node reachable. ``edges`` is read
+    several times, so pass a written table.
 
     Each step first links every larger neighbour of a node to the smallest
     one, then every smaller neighbour, until all edges point at their
@@ -18,18 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the graph's size, a node's neighbours are only aggregated and joined,
     never gathered, and each step is written out, which cuts the lineage."""
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    while True:
-        both = edges.union(edges.select("b", "a"))
+    while not all_stars(edges):
+        both = edges.selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        linked = large.join(least, "a")
-        small = linked.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(linked.select("a", F.col("m").alias("b")))
-        edges = materialize(small.distinct())
-        # done when each node has one edge and none of those it leads to has any
-        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
-            edges.select("b", F.lit(0), F.lit(1)))
-        if ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out + into > 1").isEmpty():
-            break
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        linked = large.join(large.groupBy("a").agg(F.min("b").alias("m")), "a")
+        edges = materialize(linked.selectExpr("inline(array(struct(a, m as b), struct(b as a, m as b)))").where("a > b").distinct())
+    return edges.selectExpr("inline(array(struct(a as node, b as component), struct(b as node, b as component)))").distinct()
+
+
+def all_stars(edges: DataFrame) -> bool:
+    """Whether each node leads to one other at most, and that one to none."""
+    ends = edges.selectExpr("inline(array(struct(a as node, b as other), struct(b as node, null as other)))")
+    seen = ends.groupBy("node").agg(F.min("other").alias("low"), F.max("other").alias("high"), F.max(F.isnull("other")).alias("reached"))
+    return seen.where("low < high or (reached and low is not null)").isEmpty()

@@ -20,7 +20,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caixaforte.llm.components import connected_components
@@ -131,13 +131,12 @@ def shingle_sets(texts: DataFrame, words: int, bands: int) -> DataFrame:
 
 
 def links_to_pivots(ids: np.ndarray, sets: list[np.ndarray], odd: np.ndarray, pivots: np.ndarray, threshold: int,
-                    most_odd: float) -> list[tuple[int, int]]:
-    """Links of one block's documents with its pivots that connect all that
-    the pivots connect: pairs already joined through others are not compared.
-    ``threshold`` is in hundredths."""
+                    most_odd: float) -> tuple[np.ndarray, np.ndarray]:
+    """(documents, pivots) that connect one block's documents as their links
+    with its pivots do, each document to the smallest pivot of its part. Pairs
+    already joined through others are not compared. ``threshold`` is in hundredths."""
     sizes = np.array([len(s) for s in sets])
     part = np.arange(len(ids))  # the connected part of each document so far
-    out = []
     for p in pivots:
         there = np.flatnonzero((part != part[p]) & (100 * np.minimum(sizes, sizes[p]) >= threshold * np.maximum(sizes, sizes[p])))
         there = there[np.bitwise_count(odd[there] ^ odd[p]).sum(axis=1, dtype=np.int64) <= most_odd]
@@ -147,21 +146,21 @@ def links_to_pivots(ids: np.ndarray, sets: list[np.ndarray], odd: np.ndarray, pi
         at = np.minimum(np.searchsorted(sets[p], joined), sizes[p] - 1)
         starts = np.concatenate([[0], np.cumsum(sizes[there])[:-1]])
         common = np.add.reduceat((sets[p][at] == joined).astype(np.int64), starts)
-        for i in there[100 * common >= threshold * (sizes[there] + sizes[p] - common)]:
-            out.append((int(ids[i]), int(ids[p])))
-            if part[i] != part[p]:
-                part[part == part[i]] = part[p]
-    return out
+        similar = there[100 * common >= threshold * (sizes[there] + sizes[p] - common)]
+        part[np.isin(part, part[similar])] = part[p]
+    smallest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, part[pivots], ids[pivots])
+    linked = np.flatnonzero((np.bincount(part, minlength=len(ids))[part] > 1) & (smallest[part] != ids))
+    return ids[linked], smallest[part[linked]]
 
 
 def compare(members: DataFrame, threshold: int, most_odd: float) -> DataFrame:
     """Edges (a, b) between the pivots of each candidate group and all its
-    documents. A group's documents are dealt over blocks by id and its pivots
-    copied to each of them; small groups share a task."""
-    sizes = members.groupBy("candidate_group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    documents. A group's documents are dealt over its blocks by id and its
+    pivots copied to each of them; small groups share a task."""
     tasks = max(1, math.ceil((members.agg(F.sum("n")).first()[0] or 0) / BLOCK_SHINGLES))
     home = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "candidate_group").withColumn("block", F.explode(
+    dealt = members.withColumn("block", F.explode(
         F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(home))))
     dealt = dealt.withColumn("task", F.pmod(F.xxhash64("candidate_group", "block"), F.lit(tasks)))
 
@@ -172,10 +171,9 @@ def compare(members: DataFrame, threshold: int, most_odd: float) -> DataFrame:
         odd = np.frombuffer(b"".join(table["odd"].to_pylist()), np.uint64).reshape(len(ids), -1)
         group, block = table["candidate_group"].to_numpy(), table["block"].to_numpy()
         cuts = np.flatnonzero((np.diff(group) != 0) | (np.diff(block) != 0)) + 1
-        found = []
-        for i, j in zip([0, *cuts], [*cuts, len(ids)]):
-            found += links_to_pivots(ids[i:j], sets[i:j], odd[i:j], np.flatnonzero(pivot[i:j]), threshold, most_odd)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        found = [links_to_pivots(ids[i:j], sets[i:j], odd[i:j], np.flatnonzero(pivot[i:j]), threshold, most_odd)
+                 for i, j in zip([0, *cuts], [*cuts, len(ids)])]
+        return pa.table({"a": np.concatenate([a for a, _ in found]), "b": np.concatenate([b for _, b in found])})
 
     return dealt.select("task", "candidate_group", "block", "doc_id", "pivot", "hashes", "odd").groupBy("task").applyInArrow(run, "a long, b long")
 
@@ -197,7 +195,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     keys = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     candidates = keys.join(shared, "band").select(F.col("doc_id").alias("a"), "b")
-    groups = connected_components(candidates)
+    groups = connected_components(materialize(candidates.distinct()))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("candidate_group")), "doc_id")
     members = materialize(shingle_sets(texts.select("candidate_group", "doc_id", "text"), words, bands).where("n > 0"))
@@ -211,30 +209,41 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
 
 
 def linked_components(members: DataFrame, threshold: int, most_odd: float) -> DataFrame:
-    """Components over confirmed links within the candidate groups: rounds
-    of pivots until every document outside the largest component of its
-    group has been one."""
-    counted = members.groupBy("candidate_group").agg(F.count("*").alias("left"))
-    chance = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("left")) < PIVOTS  # all of them in a group of up to PIVOTS
-    now = members.join(counted, "candidate_group").withColumn("pivot", chance).drop("left")
-    edges, tried, most = None, None, PIVOTS
+    """Components over confirmed links within the candidate groups. In small
+    groups every document is a pivot at once. In large ones, rounds of pivots
+    follow until every document outside the group's largest component has been one."""
+    groups = materialize(members.groupBy("candidate_group").agg(
+        F.count("*").alias("left"), F.min("doc_id").alias("first_id"), F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    large = groups.where(F.col("left") > PIVOTS).select("candidate_group", "blocks")
+    # the smallest document is a pivot too: most edges then lead to their component's smallest at once
+    pivot = drawn(PIVOTS) | (F.col("doc_id") == F.col("first_id"))
+    tried = members.join(groups, "candidate_group").withColumn("pivot", pivot)
+    edges = materialize(compare(tried, threshold, most_odd))
+    components, most = connected_components(edges), PIVOTS
+    if large.isEmpty():
+        return components
+    members = members.join(large, "candidate_group")
+    tried = tried.where(F.col("pivot") & (F.col("left") > PIVOTS)).select("doc_id")
     while True:
-        found = materialize(compare(now, threshold, most_odd))
-        edges = found if edges is None else edges.union(found)
-        done = now.where("pivot").select("doc_id")
-        tried = done if tried is None else tried.union(done)
-        components = connected_components(edges)
-        placed = members.select("candidate_group", "doc_id").join(counted.where(F.col("left") > PIVOTS), "candidate_group", "left_semi")
-        placed = placed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        placed = members.select("candidate_group", "doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
         largest = placed.groupBy("candidate_group", "component").count().groupBy("candidate_group").agg(
             F.max_by("component", F.struct("count", "component")).alias("component"))
-        rest = placed.join(largest, ["candidate_group", "component"], "left_anti").join(tried, "doc_id", "left_anti")
-        rest = materialize(rest.select("candidate_group", "doc_id"))
-        if rest.isEmpty():
-            return components
+        rest = materialize(placed.join(largest, ["candidate_group", "component"], "left_anti").join(tried, "doc_id", "left_anti"))
         most *= 4
         left = rest.groupBy("candidate_group").agg(F.count("*").alias("left"))
-        chosen = rest.join(left, "candidate_group").where(F.pmod(F.xxhash64(F.lit(most), "doc_id"), F.col("left")) < most)
-        now = members.join(left.select("candidate_group"), "candidate_group", "left_semi").join(
-            chosen.select("doc_id", F.lit(True).alias("p")), "doc_id", "left").withColumn("pivot", F.coalesce("p", F.lit(False))).drop("p")
-        now = materialize(now)
+        chosen = materialize(rest.join(left, "candidate_group").where(drawn(most)).select("candidate_group", "doc_id", F.lit(True).alias("pivot")))
+        if chosen.isEmpty():
+            return components
+        now = members.join(chosen.select("candidate_group").distinct(), "candidate_group", "left_semi").join(
+            chosen.drop("candidate_group"), "doc_id", "left").withColumn("pivot", F.coalesce("pivot", F.lit(False)))
+        found = materialize(compare(now, threshold, most_odd))
+        tried = tried.union(chosen.select("doc_id"))
+        if not found.isEmpty():
+            edges = edges.union(found)
+            components = connected_components(edges)
+
+
+def drawn(most: int) -> Column:
+    """Draws about ``most`` of the ``left`` documents of a group, all if it has no more."""
+    return F.pmod(F.xxhash64(F.lit(most), "doc_id"), F.col("left")) < most

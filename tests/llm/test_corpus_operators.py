@@ -54,7 +54,10 @@ def test_odd_rows_pass_all_operators(spark, odd):
         assert toxicity.score(docs, toxicity.fit(docs, F.lit(0))).where("score < 0.5").count() == rows
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("pivots, block", [(near_dedup.PIVOTS, near_dedup.BLOCK_SHINGLES), (3, 400)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, pivots, block):
+    monkeypatch.setattr(near_dedup, "PIVOTS", pivots)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
     draw = random.Random(3)
     texts = []
     for base in range(6):
