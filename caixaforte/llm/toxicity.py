@@ -3,8 +3,9 @@
 Features are the n-grams of a text's distinct words, hashed to a table of
 fixed size. Each is scaled by its naive Bayes log-count ratio, the logarithm
 of how much more often toxic texts have it than others, before a logistic
-regression is fitted on labelled texts. N-grams that speak for toxicity and
-that several texts have are enough; the others add noise to long texts.
+regression is fitted on labelled texts. N-grams that speak clearly for
+toxicity and that several texts have are enough; the others add noise to
+long texts.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ BUCKETS = 1 << 17
 SHORTEST, LONGEST = 3, 6  # bytes of the n-grams; words are framed by spaces
 MAX_TRAINING = 10_000  # labelled texts that the classifier is fitted on, a seeded sample beyond that
 MIN_TEXTS = 5  # training texts that have an n-gram's bucket
+MIN_RATIO = 2  # how many times as often toxic texts have it as others
 REMEMBERED = 1_000_000
 
 
@@ -105,20 +107,27 @@ def fit(texts: DataFrame, label: Column, max_training: int = MAX_TRAINING, seed:
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).where(
         F.col("toxic") + F.col("clean") >= MIN_TEXTS).toPandas()  # at most BUCKETS rows
     ratio = np.zeros(BUCKETS)
-    ratio[held["bucket"]] = np.maximum(0, np.log((held["toxic"] + 1) / (toxic + 2)) - np.log((held["clean"] + 1) / (clean + 2)))
+    ratio[held["bucket"]] = np.log((held["toxic"] + 1) / (toxic + 2)) - np.log((held["clean"] + 1) / (clean + 2))
+    ratio[ratio < np.log(MIN_RATIO)] = 0
     if not clean or not toxic or not ratio.any():
         return ToxicityModel(np.zeros(BUCKETS), float(np.log((toxic + 0.5) / (clean + 0.5))))
 
+    def scale(batches):
+        for batch in batches:
+            pairs = [(b[ratio[b] > 0], c[ratio[b] > 0]) for b, c in zip(batch.column("buckets").to_numpy(zero_copy_only=False),
+                                                                        batch.column("counts").to_numpy(zero_copy_only=False))]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([b for b, _ in pairs], pa.list_(pa.int64())),
+                                              pa.array([c * ratio[b] for b, c in pairs], pa.list_(pa.float64()))], names=["label", "buckets", "values"])
+
     def learn(table: pa.Table) -> pa.Table:
         table = table.sort_by([("label", "ascending")])
-        bucket = table["buckets"].combine_chunks().flatten().to_numpy()
-        text = np.repeat(np.arange(len(table)), np.diff(table["buckets"].combine_chunks().offsets.to_numpy()))
-        value = table["counts"].combine_chunks().flatten().to_numpy() * ratio[bucket]
-        used = np.flatnonzero(value)
-        weights, intercept = descend(text[used], bucket[used], value[used], table["label"].to_numpy())
+        buckets = table["buckets"].combine_chunks()
+        text = np.repeat(np.arange(len(table)), np.diff(buckets.offsets.to_numpy()))
+        weights, intercept = descend(text, buckets.flatten().to_numpy(), table["values"].combine_chunks().flatten().to_numpy(), table["label"].to_numpy())
         return pa.table({"weights": pa.array([weights * ratio], pa.list_(pa.float64())), "intercept": [intercept]})
 
-    found = rows.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(learn, "weights array<double>, intercept double").toArrow()
+    scaled = rows.mapInArrow(scale, "label double, buckets array<long>, values array<double>")
+    found = scaled.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(learn, "weights array<double>, intercept double").toArrow()
     return ToxicityModel(found["weights"].combine_chunks().flatten().to_numpy(), found["intercept"][0].as_py())
 
 
