@@ -89,6 +89,16 @@ def test_passages_stay_where_they_rank_first(spark):
     assert left[2] == texts[2][:span["start"]] + texts[2][span["end"]:] and left[1] == texts[1]
 
 
+def test_passages_are_removed_to_the_word(spark):
+    passage = prose(50, 60).replace(".", "")  # no sentence in common
+    chinese = "".join(chr(0x4e00 + random.Random(1).randrange(5000) + i) for i in range(60))
+    texts = [f"{prose(1)} {passage} {prose(2)}", f"He said {passage} and left", f"甲乙{chinese}丙", f"丁{chinese}戊", prose(3, 30) + " so " + prose(3, 30)]
+    found = {r["row"]["doc_id"]: r["removed"] for r in passage_dedup.repeated_passages(documents(spark, texts)).collect()}
+    cut = {i: [texts[i][r["start"]:r["end"]] for r in found[i]] for i in found}
+    assert cut == {0: [], 1: [passage], 2: [], 3: [chinese], 4: [prose(3, 30)]}
+    assert (found[1][0]["words"], found[1][0]["first_doc_id"], found[3][0]["first_doc_id"]) == (60, 0, 2)
+
+
 def test_fingerprints_add_up(spark):
     a, b = prose(1), prose(2)
     f = multiset_hash.fingerprint
