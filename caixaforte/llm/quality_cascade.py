@@ -73,6 +73,14 @@ class Text:
                 covered = i + 3
         return total
 
+    @cached_property
+    def poor_share(self) -> float:
+        """Share of the text's stretches of 1,000 words in which fewer than a
+        tenth of the words are distinct. The last stretch ends with the text."""
+        n, size = self.n_words, min(self.n_words, 1000)
+        starts = [min(i, n - size) for i in range(0, n, 1000)]
+        return sum(10 * len(set(self.words[i:i + size])) < size for i in starts) / max(1, len(starts))
+
 
 # Reject a text if the function is true. The limits let ordinary prose of
 # any European language pass by a wide margin.
@@ -83,7 +91,7 @@ RULES: dict[str, Callable[[Text], bool]] = {
     "shouting": lambda t: 2 * t.data.count(b"!") > t.n_words,
     "capitals": lambda t: 2 * len(re.findall(r"[A-ZÀ-ÖØ-Þ]", t.chars)) > t.word_chars,
     "repeated_lines": lambda t: 100 * t.n_dup_lines > 60 * (t.data.count(b"\n") + 1),
-    "few_distinct_words": lambda t: t.n_words >= 50 and 10 * len(set(t.words[:1000])) < min(t.n_words, 1000),
+    "few_distinct_words": lambda t: t.n_words >= 50 and t.poor_share > 0.5,
     "word_length": lambda t: not 2 * t.n_words <= t.word_chars <= 20 * t.n_words,
 }
 

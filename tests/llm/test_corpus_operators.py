@@ -129,6 +129,14 @@ def test_repeated_words_are_counted_once():
     assert (text.n_words, text.n_repeat_words, text.n_dup_lines, text.word_chars) == (10, 6, 1, 16)
 
 
+def test_distinct_words_are_judged_over_the_whole_text():
+    draw = random.Random(5)
+    rich = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    poor = lambda n: [f"p{draw.randrange(60)}" for _ in range(n)]
+    few = lambda words: quality_cascade.RULES["few_distinct_words"](quality_cascade.Text(" ".join(words).encode()))
+    assert not few(poor(1000) + rich(4000)) and few(rich(1000) + poor(4000)) and few(poor(900)) and not few(rich(900))
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     line = "Read our terms of use"
     docs = spark.createDataFrame([(i, f"{prose(i)}\n{line}\n{prose(i + 100)}", f"s{i}") for i in range(12)] + [(20, line, "s1")], "doc_id long, text string, source string")
