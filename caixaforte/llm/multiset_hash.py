@@ -21,7 +21,9 @@ MODULUS = 2 ** 62 - 1
 LANE = 2 ** 20 - 1
 FIELDS = LANE | LANE << 21 | LANE << 42
 ONES = 1 | 1 << 21 | 1 << 42
-PIECE = r"[^\x20\x09-\x0D]+(?:[\x20\x09\x0B-\x0D]+[^\x20\x09-\x0D]+){0,2}"  # up to three words of a paragraph
+# From each word of a paragraph on, up to three words. The piece is looked at ahead and
+# only its first word is passed over, so pieces overlap and an inserted word changes only those around it.
+PIECE = r"(?=([^\x20\x09-\x0D]++(?:[\x20\x09\x0B-\x0D]++[^\x20\x09-\x0D]++){0,2}+))[^\x20\x09-\x0D]++"
 
 
 def _once(value: Column, of) -> Column:
@@ -42,7 +44,7 @@ def fingerprint(text: Column) -> Column:
     exact = _once(F.filter(F.split(text, "\n"), lambda p: p != ""), lambda paragraphs: F.array(*[
         _sum(paragraphs, lambda p, seed=seed: F.xxhash64(F.lit(seed), p).bitwiseAND(F.lit(MODULUS)), MODULUS) for seed in range(EXACT)]))
     bits = lambda h, k: F.call_function("shiftrightunsigned", h, k).bitwiseAND(F.lit(ONES))
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)), lambda p: F.xxhash64(p))
     counts = _once(pieces, lambda hashes: F.concat(F.array(F.size(hashes).cast("long").bitwiseAND(F.lit(LANE))), F.transform(
         F.sequence(F.lit(0), F.lit(LANES - 1)), lambda k: _sum(hashes, lambda h: bits(h, k), FIELDS))))
     return F.concat(exact, counts)
@@ -62,7 +64,9 @@ def coordinates(vector: Column) -> Column:
     """For each hash bit, how many more pieces have it set than not."""
     fields = F.flatten(F.transform(F.slice(vector, EXACT + 2, LANES), lambda x: F.array(*[
         F.shiftrightunsigned(x, 21 * i).bitwiseAND(F.lit(LANE)) for i in range(3)])))
-    return F.transform(fields, lambda c: (2 * c - F.element_at(vector, EXACT + 1)).cast("double"))
+    # the counts are known modulo 2^20, their difference is small: it stays right in texts with more pieces than that
+    half = (LANE + 1) // 2
+    return F.transform(fields, lambda c: (F.pmod(2 * c - F.element_at(vector, EXACT + 1) + half, F.lit(LANE + 1)) - half).cast("double"))
 
 
 def likeness(a: Column, b: Column) -> Column:

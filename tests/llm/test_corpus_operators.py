@@ -109,6 +109,14 @@ def test_fingerprints_add_up(spark):
     assert row["order"] and row["insert"] and row["delete"] and row["near"] > row["far"]
 
 
+def test_an_inserted_word_hardly_changes_a_fingerprint(spark):
+    text = prose(1, 300)
+    f = multiset_hash.fingerprint
+    row = spark.createDataFrame([(text, f"Now {text}")], "a string, b string").select(
+        multiset_hash.likeness(f(F.col("a")), f(F.col("b"))).alias("near"), F.element_at(f(F.col("a")), multiset_hash.EXACT + 1).alias("pieces")).first()
+    assert row["near"] > 0.9 and row["pieces"] == 300
+
+
 def test_mix_meets_capped_targets(spark):
     sizes = {"a": 10, "b": 10, None: 20}
     docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(100 * (n == 20), 100 * (n == 20) + 10 * n)], "doc_id long, source string")
