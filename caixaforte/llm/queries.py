@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caixaforte.llm import (byte_bpe, line_spread, multiset_hash, near_dedup, passage_dedup, ppm, quality_cascade, source_mix, surrogates,
-                            toxicity)
+from caixaforte.llm import (byte_bpe, centroid_clusters, fragment_join, line_spread, multiset_hash, near_dedup, passage_dedup, ppm,
+                            quality_cascade, source_divergence, source_mix, surrogates, toxicity)
 from caixaforte.llm.texts import word_count
 from caixaforte.session import materialize
 
@@ -111,3 +111,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     training = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(fold(F.col("doc_id"), 4) != 2)
     scored = toxicity.score(docs, toxicity.fit(training, F.col("toxic")))
     return scored.select("row.doc_id", (fold(F.col("row.doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def joined_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents joined by links of 90 percent common three-word sequences."""
+    return fragment_join.join_documents(documents(spark, root), words=3, threshold=90)
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each apart."""
+    return source_divergence.divergence(documents(spark, root))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in 40 clusters, after five rounds."""
+    return centroid_clusters.cluster_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
