@@ -15,7 +15,6 @@ that a source lacks are the complement of its other bitsets.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -26,43 +25,63 @@ from caixaforte.session import materialize
 
 BILLION = 1_000_000_000
 BUCKET_TERMS = 4096  # terms compared by one task, on average
-HELD_TERMS = 500_000  # counters that a task holds before it passes them on
 # ASCII letters in lower case, white space for all other ASCII characters
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, documents) of (lang, source, text): occurrences
-    and documents of each term. A term is a run of ASCII letters, lower-cased,
-    and characters beyond ASCII. Each group also has a row with an empty term."""
+class TermNumbers(dict):
+    """Numbers of terms, in order of appearance."""
+
+    def __missing__(self, term: bytes) -> int:
+        self[term] = number = len(self)
+        return number
+
+
+def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per language and term of a batch of texts: the sources that
+    have it, with occurrences and documents. Each text also has the empty term once."""
+    numbers, sources, langs = TermNumbers(), TermNumbers(), TermNumbers()
+    texts = [np.fromiter(map(numbers.__getitem__, [b"", *t.translate(LETTERS).split()]), np.int64)
+             for t in batch.column("text").cast(pa.binary()).to_pylist()]
+    sizes, term = [len(t) for t in texts], np.concatenate(texts)
+    source = np.fromiter((sources[s] for s in batch.column("source").to_pylist()), np.int64, len(texts))
+    lang = np.fromiter((langs[s] for s in batch.column("lang").to_pylist()), np.int64, len(texts))
+    text = np.repeat(np.arange(len(texts)), sizes)
+    found = np.sort(((lang[text] * len(numbers) + term) * len(sources) + source[text]) * len(texts) + text)
+    group = found // len(texts)
+    first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    n = np.diff(np.append(first, len(group)))
+    documents = np.add.reduceat(np.concatenate([[True], found[1:] != found[:-1]]).astype(np.int64), first)
+    group = group[first]
+    key, source = np.divmod(group, len(sources))
+    key, start = np.unique(key, return_index=True)
+    lang, term = np.divmod(key, len(numbers))
+    offsets = pa.array([*start, len(group)], pa.int32())
+    values = {"sources": pa.array(sources, pa.string()).take(pa.array(source)), "n": pa.array(n), "documents": pa.array(documents)}
+    return pa.RecordBatch.from_arrays(
+        [pa.array(langs, pa.string()).take(pa.array(lang)), pa.array(numbers, pa.binary()).take(pa.array(term)).cast(pa.string()),
+         *(pa.ListArray.from_arrays(offsets, v) for v in values.values())], names=["lang", "term", *values])
+
+
+def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """(lang, term, source, total, n) of the terms that enough documents of
+    their language have: occurrences in the language and in the source. A
+    term is a run of ASCII letters, lower-cased, and characters beyond ASCII.
+    Each source also has an empty term."""
     def run(batches):
-        found, held = defaultdict(lambda: (Counter({b"": 0}), Counter())), 0
-
-        def rows():
-            for (lang, source), (n, documents) in found.items():
-                size = len(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()),
-                     pa.array(n.keys(), pa.binary()).cast(pa.string()), pa.array(n.values(), pa.int64()),
-                     pa.array([documents[t] for t in n], pa.int64())], names=["lang", "source", "term", "n", "documents"])
-
-        for batch in batches:
-            for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source")), batch.column("text").cast(pa.binary()).to_pylist()):
-                terms = text.translate(LETTERS).split()
-                n, documents = found[lang, source]
-                held -= len(n)
-                n.update(terms)
-                documents.update(set(terms))
-                held += len(n)
-                if held > HELD_TERMS:
-                    yield from rows()
-                    found.clear()
-                    held = 0
-        yield from rows()
+        yield from (count_batch(batch) for batch in batches if batch.num_rows)
 
     text = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = text.mapInArrow(run, "lang string, source string, term string, n long, documents long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counted = text.mapInArrow(run, "lang string, term string, sources array<string>, n array<long>, documents array<long>")
+    term = Window.partitionBy("term", "lang")  # sorts by the term first, which tells most rows apart; all that follows is dealt out by it
+    counted = counted.withColumn("total", F.sum(added("n")).over(term)).withColumn("in_documents", F.sum(added("documents")).over(term))
+    kept = counted.where((F.col("term") == "") | (F.col("in_documents") >= min_documents))
+    each = kept.select("lang", "term", "total", F.inline(F.arrays_zip(F.col("sources").alias("source"), "n")))
+    return each.groupBy("lang", "term", "source", "total").agg(F.sum("n").alias("n"))
+
+
+def added(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -128,12 +147,10 @@ def divergence(docs: DataFrame, min_documents: int = 10, top_terms: int = 10) ->
     have. Part ``term`` has the ``top_terms`` terms that set the source most
     apart from its language's whole text, of those that it uses more. Nulls
     count as empty strings; a source without terms is compared like any other."""
-    counts = materialize(term_counts(docs))
-    terms = counts.where("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("documents").alias("documents"))
-    terms = materialize(terms.where(F.col("documents") >= min_documents).drop("documents"))
-    langs = counts.select("lang").distinct().join(terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_n")), "lang", "left")
+    counts = materialize(term_counts(docs, min_documents))
+    kept = counts.where("term <> ''")
+    langs = counts.select("lang").distinct().join(kept.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_n")), "lang", "left")
     langs = langs.na.fill(0).withColumn("buckets", F.greatest(F.ceil(F.col("terms") / BUCKET_TERMS), F.lit(1)).cast("int"))
-    kept = counts.join(terms, ["lang", "term"])
     groups = counts.where("term = ''").select("lang", "source").join(kept.groupBy("lang", "source").agg(F.sum("n").alias("source_n")), ["lang", "source"], "left")
     groups = materialize(groups.na.fill(0).join(langs, "lang"))
     shared = materialize(kept.join(groups, ["lang", "source"]).select(
