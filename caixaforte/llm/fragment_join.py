@@ -127,7 +127,7 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 def linked_components(sets: DataFrame, threshold: int) -> DataFrame:
     """(node, component) of all documents that have a link."""
     entries = materialize(rare_entries(sets, threshold))
-    links, components, most = None, sets.sparkSession.createDataFrame([], "node long, component long"), FEW_PAIRS * entries.count()
+    links, components, most = None, sets.sparkSession.range(0).selectExpr("id as node", "id as component"), FEW_PAIRS * entries.count()
     for stars in range(STAR_ROUNDS + 1):
         placed = entries.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min(F.struct("own", "doc_id", "n")).alias("hub"))
