@@ -22,7 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caixaforte.llm.components import connected_components
@@ -127,7 +127,7 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 def linked_components(sets: DataFrame, threshold: int) -> DataFrame:
     """(node, component) of all documents that have a link."""
     entries = materialize(rare_entries(sets, threshold))
-    links, components, most = None, sets.sparkSession.range(0).selectExpr("id as node", "id as component"), FEW_PAIRS * entries.count()
+    links, joined, components, most = None, True, sets.sparkSession.range(0).selectExpr("id as node", "id as component"), FEW_PAIRS * entries.count()
     for stars in range(STAR_ROUNDS + 1):
         placed = entries.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min(F.struct("own", "doc_id", "n")).alias("hub"))
@@ -136,7 +136,7 @@ def linked_components(sets: DataFrame, threshold: int) -> DataFrame:
         left = buckets.agg(F.sum(F.col("size") * F.col("rest"))).first()[0] or 0
         if left == 0:
             break
-        last = left <= most or stars == STAR_ROUNDS
+        last = left <= most or stars == STAR_ROUNDS or not joined
         opened = placed.join(buckets, "bucket")
         if last:
             blocks = F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int")
@@ -151,7 +151,8 @@ def linked_components(sets: DataFrame, threshold: int) -> DataFrame:
             pairs = opened.alias("a").join(hubs.alias("b"), F.expr("a.bucket = b.bucket and a.component <> b.component") & may_link(threshold))
         pairs = pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
         found = materialize(similar(pairs, sets, threshold))
-        if not found.isEmpty():
+        joined = not found.isEmpty()
+        if joined:
             links = found if links is None else links.union(found)
             components = materialize(connected_components(links))
         if last:
@@ -173,9 +174,10 @@ def join_documents(docs: DataFrame, words: int = 5, threshold: int = 80) -> Data
     signed = materialize(signatures(texts, words, threshold))
     classes = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id")))
     firsts = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("digest").alias("digest"))
-    keys = signed.join(firsts, ["doc_id", "digest"]).select("doc_id", "digest", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    near = materialize(keys.join(shared, "key", "left_semi").select("doc_id", "digest").distinct())
+    keys = signed.join(firsts, ["doc_id", "digest"]).select("doc_id", F.explode("keys").alias("key"))
+    sharing = Window.partitionBy("key")
+    shared = F.min("doc_id").over(sharing) < F.max("doc_id").over(sharing)
+    near = materialize(keys.withColumn("shared", shared).where("shared").select("doc_id").distinct().join(firsts, "doc_id"))
     sets = materialize(fragment_sets(texts.join(near, "doc_id"), words))
     of_class = classes.join(linked_components(sets, threshold).withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("component"))
