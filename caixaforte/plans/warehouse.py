@@ -8,6 +8,7 @@ with a small, size-checked dimension.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,13 @@ class Warehouse:
     """Trusted tables derived from ``{root}/{raw table}.parquet``.
 
     ``landed_before`` gives the warehouse as it stood when only rows landed
-    before that instant were known.
+    before that instant were known. ``number_keys`` gives rows their
+    surrogate keys; the default numbers them afresh.
     """
 
-    def __init__(self, spark: SparkSession, root: str, landed_before: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, landed_before: str | None = None,
+                 number_keys: Callable[[DataFrame, list[str], str], DataFrame] = assign_surrogate_keys):
+        self.number_keys = number_keys
         self.spark = spark
         self.root = root
         self.raw = RawTables(spark, root, landed_before)
@@ -77,7 +81,7 @@ class Warehouse:
     def areas(self) -> DataFrame:
         """Type-2 history of departments (trusted.areas), without the unknown member."""
         versions = scd2_history(self._areas_checked[0], "id_area_natural", AREA_TRACKED)
-        return materialize(assign_surrogate_keys(versions, ["id_area_natural", "vigencia_inicio"], "area_sk"))
+        return materialize(self.number_keys(versions, ["id_area_natural", "vigencia_inicio"], "area_sk"))
 
     @property
     def area_rejects(self) -> DataFrame:
@@ -128,7 +132,7 @@ class Warehouse:
         best = best.select("id_parceiro_natural", "vigencia_inicio", "_p.setor_atuacao", "_p.rating_credito",
                            "_p.prazo_medio")
         enriched = versions.join(best, ["id_parceiro_natural", "vigencia_inicio"], "left")
-        keyed = assign_surrogate_keys(enriched, ["id_parceiro_natural", "vigencia_inicio"], "parceiro_sk")
+        keyed = self.number_keys(enriched, ["id_parceiro_natural", "vigencia_inicio"], "parceiro_sk")
         return materialize(keyed.select("parceiro_sk", "id_parceiro_natural", *PARTNER_TRACKED, "setor_atuacao",
                                         "rating_credito", "prazo_medio", "vigencia_inicio", "vigencia_fim",
                                         "is_current"))
@@ -157,7 +161,7 @@ class Warehouse:
     def categories(self) -> DataFrame:
         """Type-2 history of accounting categories (trusted.categorias_contabeis)."""
         versions = scd2_history(self._categories_checked[0], "id_categoria_natural", CATEGORY_TRACKED)
-        return materialize(assign_surrogate_keys(versions, ["id_categoria_natural", "vigencia_inicio"],
+        return materialize(self.number_keys(versions, ["id_categoria_natural", "vigencia_inicio"],
                                                  "categoria_sk"))
 
     @property
@@ -196,7 +200,7 @@ class Warehouse:
                              ["area_sk"], small=True).drop("_found")
         v = v.withColumn("data_demissao", F.lit(None).cast("date")) \
             .withColumn("status_funcionario", F.lit("ATIVO"))
-        keyed = assign_surrogate_keys(v, ["id_funcionario_natural", "vigencia_inicio"], "funcionario_sk")
+        keyed = self.number_keys(v, ["id_funcionario_natural", "vigencia_inicio"], "funcionario_sk")
         return materialize(keyed.select(
             "funcionario_sk", "id_funcionario_natural", "nome", "cpf", "cargo", "area_natural", "area_sk",
             "data_admissao", "data_demissao", "status_funcionario", "tipo_contrato", "vigencia_inicio",
@@ -225,7 +229,7 @@ class Warehouse:
         seeded = per.withColumn("moeda_sk", F.when(F.col("codigo_iso") == UNKNOWN_CURRENCY,
                                                    F.lit(UNKNOWN_KEY).cast("bigint")))
         known = seeded.filter(F.col("moeda_sk").isNotNull())
-        fresh = assign_surrogate_keys(seeded.filter(F.col("moeda_sk").isNull()).drop("moeda_sk"),
+        fresh = self.number_keys(seeded.filter(F.col("moeda_sk").isNull()).drop("moeda_sk"),
                                       ["codigo_iso"], "moeda_sk")
         return materialize(known.unionByName(fresh.select(*known.columns)).select(
             "moeda_sk", "codigo_iso", "nome_moeda", "simbolo", "pais_referencia", "criado_em", "atualizado_em"))
@@ -300,7 +304,7 @@ class Warehouse:
         """transacao_sk per (source_system, id_transacao_natural) of every
         landed key; rejected keys leave unused numbers."""
         keys = self.transactions_latest.select("source_system", "id_transacao_natural")
-        return assign_surrogate_keys(keys, ["source_system", "id_transacao_natural"], "transacao_sk")
+        return self.number_keys(keys, ["source_system", "id_transacao_natural"], "transacao_sk")
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -343,6 +347,7 @@ class Warehouse:
             F.col("_p.source_system").alias("source_system_pai"),
             F.col("_p.id_area_natural").alias("id_area_natural"),
             F.col("_p.id_parceiro_natural").alias("id_parceiro_natural"),
+            F.col("_p.parceiro_sk").alias("parceiro_sk"),
             F.col("_p.funcionario_sk").alias("funcionario_sk"),
             F.col("_p.data_transacao").alias("data_transacao"),
             F.col("_p.tipo_transacao").alias("tipo_transacao"),
@@ -359,7 +364,7 @@ class Warehouse:
             keys = self.raw.table(s["table"]).select(
                 "source_system", natural_key(F.col(s["raw_id"])).alias(s["nat"])) \
                 .filter(F.col(s["nat"]).isNotNull()).distinct()
-            out[kind] = assign_surrogate_keys(keys, ["source_system", s["nat"]], s["sk"])
+            out[kind] = self.number_keys(keys, ["source_system", s["nat"]], s["sk"])
         return out
 
     def settlement_orphans(self, kind: str) -> DataFrame:
@@ -380,19 +385,23 @@ class Warehouse:
     # ---------------------------------------------------------------- ledger
     @cached_property
     def cash_movements(self) -> DataFrame:
-        """One signed cash ledger: receipts in (entrada), payments out (saida),
-        each with the parent's area and currency on its own settlement date."""
-        rec = self.receipts.select(
-            F.lit("entrada").alias("kind"), "source_system", F.col("id_recebimento_natural").alias("id_liquidacao"),
-            F.col("data_recebimento").alias("data"), "id_area_natural", "codigo_iso",
-            F.col("valor_recebido").alias("valor"), F.col("metodo_recebimento").alias("metodo"),
-            "id_transacao_natural", "data_transacao", "id_parceiro_natural")
-        pay = self.payments.select(
-            F.lit("saida").alias("kind"), "source_system", F.col("id_pagamento_natural").alias("id_liquidacao"),
-            F.col("data_pagamento").alias("data"), "id_area_natural", "codigo_iso",
-            (-F.col("valor_pago")).cast("decimal(18,2)").alias("valor"), F.col("metodo_pagamento").alias("metodo"),
-            "id_transacao_natural", "data_transacao", "id_parceiro_natural")
-        return rec.unionByName(pay)
+        return cash_ledger(self.receipts, self.payments)
+
+
+def cash_ledger(receipts: DataFrame, payments: DataFrame) -> DataFrame:
+    """One signed cash ledger: receipts in (entrada), payments out (saida),
+    each with the parent's area and currency on its own settlement date."""
+    rec = receipts.select(
+        F.lit("entrada").alias("kind"), "source_system", F.col("id_recebimento_natural").alias("id_liquidacao"),
+        F.col("data_recebimento").alias("data"), "id_area_natural", "codigo_iso",
+        F.col("valor_recebido").alias("valor"), F.col("metodo_recebimento").alias("metodo"),
+        "id_transacao_natural", "data_transacao", "id_parceiro_natural")
+    pay = payments.select(
+        F.lit("saida").alias("kind"), "source_system", F.col("id_pagamento_natural").alias("id_liquidacao"),
+        F.col("data_pagamento").alias("data"), "id_area_natural", "codigo_iso",
+        (-F.col("valor_pago")).cast("decimal(18,2)").alias("valor"), F.col("metodo_pagamento").alias("metodo"),
+        "id_transacao_natural", "data_transacao", "id_parceiro_natural")
+    return rec.unionByName(pay)
 
 
 def parents_of(transactions: DataFrame) -> DataFrame:
@@ -402,7 +411,7 @@ def parents_of(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_pais"),
         F.min(F.struct("source_system", "transacao_sk", "codigo_iso", "moeda_sk", "id_area_natural",
                        "id_parceiro_natural", "funcionario_sk", "data_transacao", "tipo_transacao",
-                       "taxa_cambio", "status_pagamento")).alias("_p"))
+                       "taxa_cambio", "status_pagamento", "parceiro_sk")).alias("_p"))
 
 
 def check_settlements(kind: str, latest: DataFrame, parents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
