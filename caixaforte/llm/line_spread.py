@@ -29,7 +29,8 @@ def lines_of(docs: DataFrame, site: str) -> DataFrame:
     chance: the text's key, site, position and line hash."""
     lines = docs.select(text_key(F.col("text")).alias("key"), F.col(f"`{site}`").cast("string").alias("site"),
                         F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.where(F.col("line").rlike(f"{WORD}{WHITE}{WORD}{WHITE}{WORD}")).select("key", "site", "at", line_key(F.col("line")).alias("hash"))
+    three_words = f"^(?:{WHITE}+)?(?:{WORD}+{WHITE}+){{2}}{WORD}"  # possessive and anchored, so that long words take linear time
+    return lines.where(F.col("line").rlike(three_words)).select("key", "site", "at", line_key(F.col("line")).alias("hash"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, margin: float) -> DataFrame:

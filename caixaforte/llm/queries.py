@@ -106,9 +106,13 @@ def pseudonymous_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of all documents, learned from three quarters of the labelled ones."""
+    """Toxicity of all documents, learned from labelled ones of three quarters of all.
+
+    The training texts are drawn by their ids alone, so that only theirs are moved."""
     docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
-    training = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(fold(F.col("doc_id"), 4) != 2)
+    chosen = labels.where("toxic in (0, 1)").where(fold(F.col("doc_id"), 4) != 2).select("doc_id", "toxic")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.MAX_TRAINING)
+    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     scored = toxicity.score(docs, toxicity.fit(training, F.col("toxic")))
     return scored.select("row.doc_id", (fold(F.col("row.doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
