@@ -50,8 +50,9 @@ def collapse_ws(c: Column) -> Column:
 
 
 def fold_text(c: Column) -> Column:
-    """Fold text for matching: collapsed white space, upper case, no accents."""
-    return F.translate(F.upper(collapse_ws(c)), _ACCENTED, _PLAIN)
+    """Fold text for matching: collapsed white space, upper case, no accents,
+    whether they are part of a letter or follow it."""
+    return F.regexp_replace(F.translate(F.upper(collapse_ws(c)), _ACCENTED, _PLAIN), r"\p{Mn}+", "")
 
 
 def normalize_label(c: Column) -> Column:

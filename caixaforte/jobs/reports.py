@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caixaforte.plans import reports
+from caixaforte.plans import reports, statement
 from caixaforte.plans.warehouse import Warehouse
 from caixaforte.sources.raw import RawTables
 from caixaforte.specs import RAW_TABLES
@@ -137,3 +137,9 @@ def monthly_close_pack(spark: SparkSession, root: str, month: str = "2025-06") -
     aging = aging.withColumnRenamed("valor_aberto", "valor")
     out = inc.unionByName(bal).unionByName(rec).unionByName(aging)
     return out.withColumn("ano_mes", F.lit(month)).withColumn("valor", F.col("valor").cast("decimal(28,2)"))
+
+
+def partner_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Postings and settlements of every partner with the running balance."""
+    w = Warehouse(spark, root)
+    return statement.partner_statement(statement.partner_entries(w.transactions, w.receipts, w.payments))

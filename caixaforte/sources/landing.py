@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +35,18 @@ def land_delivery(spark: SparkSession, tables: Mapping[str, DataFrame], path: st
     must hold the same tables."""
     layer = StoredLayer(spark, path)
     name = f"{len(layer.loads) + 1:08d}-{uuid.uuid4().hex}"
-    for table, rows in tables.items():
-        rows = rows.withColumn("data_ingestao", F.to_date("ingestion_ts")).dropDuplicates(["data_ingestao", "ingestion_id"])
+
+    def land(table: str) -> None:
+        rows = tables[table].withColumn("data_ingestao", F.to_date("ingestion_ts")).dropDuplicates(["data_ingestao", "ingestion_id"])
         before = landed(layer, table)
         if before is not None:
             days = rows.agg(F.min("data_ingestao"), F.max("data_ingestao")).first()
             before = before.where(F.col("data_ingestao").between(*days)).select("data_ingestao", "ingestion_id")
             rows = rows.join(before, ["data_ingestao", "ingestion_id"], "left_anti")
         write_layer(rows, f"{layer.path}/{table}/carga={name}", partition_by=["data_ingestao"])
+
+    # tables are independent, and most of the time goes into writing many small files
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(land, tables))
     layer.commit(name, batch)
     return layer

@@ -10,7 +10,7 @@ from caixaforte.operators.calendar import build_calendar
 from caixaforte.operators.quality import ValidationError
 from caixaforte.plans.nightly import Batch
 from caixaforte.plans.publish import control_totals, publish_refined_layer
-from caixaforte.plans.stored import TRUSTED_KEYS, StoredLayer, load_trusted_layer
+from caixaforte.plans.stored import TRUSTED_KEYS, StoredLayer, keep_audit, load_trusted_layer
 from caixaforte.sources.landing import land_delivery, landed
 
 CUT = "2025-07-01 00:00:00"
@@ -35,8 +35,17 @@ def test_stored_keys_and_times_never_move(layer):
         if table != "moedas":
             new = second.join(first, key, "left_anti")
             assert new.where("criado_em <> timestamp_ntz'2026-01-01 00:00:00' or atualizado_em <> criado_em").count() == 0
-    changed = layer.table("transacoes_financeiras", 2).where("atualizado_em > criado_em")
-    assert 0 < changed.count() < layer.table("transacoes_financeiras", 1).count()
+
+
+def test_time_of_change_moves_with_values_only(spark):
+    """Made-up rows: the same again under a new ingestion id, a changed value, a value that became null, and a new row."""
+    schema, ddl = "sk long, valor string, ingestion_id string", "sk BIGINT NOT NULL, valor STRING"
+    first, second = Batch("1", "2025-01-01 00:00:00"), Batch("2", "2025-02-01 00:00:00")
+    stored = keep_audit(spark.createDataFrame([(1, "a", "i"), (2, "b", "i"), (3, "c", "i"), (4, None, "i")], schema), None, "sk", ddl, first)
+    now = spark.createDataFrame([(1, "a", "j"), (2, "B", "j"), (3, None, "j"), (4, None, "j"), (5, "e", "j")], schema)
+    rows = keep_audit(now, stored, "sk", ddl, second).orderBy("sk").collect()
+    assert [(r.sk, r.criado_em.month, r.atualizado_em.month, r.etl_batch_id, r.ingestion_id) for r in rows] == [
+        (1, 1, 1, "1", "j"), (2, 1, 2, "2", "j"), (3, 1, 2, "2", "j"), (4, 1, 1, "1", "j"), (5, 2, 2, "2", "j")]
 
 
 def test_repeating_a_load_changes_nothing(layer):
