@@ -42,14 +42,15 @@ class Cuts:
 
     The number of fragments must suit both sets, so it depends on the class
     of their sizes. Similar sets lie in the same class or in neighbouring
-    ones; each set has keys for its own class and for the next."""
+    ones; a set has keys for its own class, and for the next if a similar
+    set may lie there."""
 
     def __init__(self, threshold: int):
         self.threshold, self.starts = threshold, [1]
 
     def fragments(self, size_class: int) -> int:
         while len(self.starts) < size_class + 2:
-            self.starts.append(max(self.starts[-1] + 1, -(-100 * self.starts[-1] // self.threshold)))
+            self.starts.append(max(self.starts[-1] + 1, -(-100 * self.starts[-1] // self.threshold), self.starts[-1] * 3 // 2))
         return 2 * (self.starts[size_class + 1] - 1) * (100 - self.threshold) // (100 + self.threshold) + SPARE
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
@@ -58,7 +59,7 @@ class Cuts:
             self.fragments(len(self.starts))
         own = int(np.searchsorted(self.starts, n, "right")) - 1
         spread, out = mixed(hashes), []
-        for c in (own, own + 1):
+        for c in range(own, own + 1 + (100 * n >= self.threshold * self.starts[own + 1])):
             at = ((hashes >> np.uint64(32)) * np.uint64(self.fragments(c))) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
             out.append(mixed(mixed(np.add.reduceat(spread, first) + at[first] * MIX) + np.uint64(c)))
@@ -101,8 +102,8 @@ def rare_entries(sets: DataFrame, threshold: int) -> DataFrame:
     have too, as buckets. ``own`` counts its shingles that no other has. Any
     two similar documents share a bucket."""
     entries = sets.select("doc_id", "n", F.explode("hashes").alias("bucket"))
-    found = entries.groupBy("bucket").agg(F.count("*").alias("documents")).where("documents > 1")
-    shared = entries.join(found, "bucket").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "bucket"))).alias("shared"))
+    entries = entries.withColumn("documents", F.count("*").over(Window.partitionBy("bucket")).cast("int")).where("documents > 1")
+    shared = entries.groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "bucket"))).alias("shared"))
     shared = shared.withColumn("own", F.col("n") - F.size("shared"))
     looked_at = F.floor(F.col("n") * (100 - threshold) / 100) + 1 - F.col("own")
     return shared.where(looked_at > 0).select("doc_id", "n", "own", F.explode(F.slice("shared", F.lit(1), looked_at.cast("int"))).alias("s")).select(
@@ -117,9 +118,10 @@ def may_link(threshold: int) -> Column:
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) that are linked, by their overlaps summed over all fragments."""
-    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("hashes").alias("hashes_a")), "a")
-    both = left.join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), "fragment", "hashes"), ["b", "fragment"])
-    partial = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("hashes_a", "hashes")).alias("common"))
+    # both joins deal the sets out alike, so Spark moves them once
+    both = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(2 ** FRAGMENT_BITS - 1))))
+    both = both.join(sets.alias("l"), F.expr("a = l.doc_id and part = l.fragment")).join(sets.alias("r"), F.expr("b = r.doc_id and part = r.fragment"))
+    partial = both.select("a", "b", F.col("l.n").alias("n_a"), F.col("r.n").alias("n_b"), F.size(F.array_intersect("l.hashes", "r.hashes")).alias("common"))
     summed = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
     return summed.where((100 + threshold) * F.col("common") >= threshold * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
