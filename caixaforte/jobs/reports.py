@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caixaforte.plans import reports, statement
+from caixaforte.plans import balances, forecast, provision, reports, statement
 from caixaforte.plans.warehouse import Warehouse
+from caixaforte.session import materialize
 from caixaforte.sources.raw import RawTables
 from caixaforte.specs import RAW_TABLES
 
@@ -143,3 +144,15 @@ def partner_statement(spark: SparkSession, root: str) -> DataFrame:
     """Postings and settlements of every partner with the running balance."""
     w = Warehouse(spark, root)
     return statement.partner_statement(statement.partner_entries(w.transactions, w.receipts, w.payments))
+
+
+def cash_forecast(spark: SparkSession, root: str, day: str = "2025-06-30") -> DataFrame:
+    """Expected cash per area and currency for the thirteen weeks after ``day``."""
+    w = Warehouse(spark, root)
+    return forecast.cash_forecast(_open_items(w, day), balances.daily_balances(materialize(balances.daily_flows(w.cash_movements))), day)
+
+
+def credit_loss_provision(spark: SparkSession, root: str, day: str = "2025-06-30") -> DataFrame:
+    """Expected loss on open receivables by credit rating, in the base currency."""
+    w = Warehouse(spark, root)
+    return provision.credit_loss_provision(w.transactions, w.receipts, _open_items(w, day), w.partners, day)
