@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caixaforte.plans import balances, forecast, provision, reports, statement
+from caixaforte.plans import balances, collections, forecast, provision, reports, statement
 from caixaforte.plans.warehouse import Warehouse
 from caixaforte.session import materialize
 from caixaforte.sources.raw import RawTables
@@ -156,3 +156,9 @@ def credit_loss_provision(spark: SparkSession, root: str, day: str = "2025-06-30
     """Expected loss on open receivables by credit rating, in the base currency."""
     w = Warehouse(spark, root)
     return provision.credit_loss_provision(w.transactions, w.receipts, _open_items(w, day), w.partners, day)
+
+
+def collection_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's receivables collected after 0 to 360 days, by the customer's rating at issue."""
+    w = Warehouse(spark, root)
+    return collections.collection_curves(w.transactions, materialize(w.receipts), w.partners)

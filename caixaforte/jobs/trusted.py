@@ -11,6 +11,7 @@ from caixaforte.operators.keys import assign_surrogate_keys as assign_keys
 from caixaforte.operators.lookups import lookup_current_key as current_key, lookup_key_as_of as key_as_of
 from caixaforte.operators.lookups import resolve_department
 from caixaforte.plans import reports
+from caixaforte.plans.postings import complete_postings
 from caixaforte.plans.warehouse import Warehouse
 from caixaforte.sources.raw import RawTables
 
@@ -203,3 +204,11 @@ def employee_status(spark: SparkSession, root: str, day: str = "2025-06-30") ->
     status = F.when(F.col("data_demissao").isNotNull() & (F.col("data_demissao") <= d), "INATIVO").otherwise("ATIVO")
     return valid.select("id_funcionario_natural", "area_natural", "data_admissao", "data_demissao",
                         status.alias("status_funcionario"))
+
+
+def load_posting_details(spark: SparkSession, root: str) -> DataFrame:
+    """Responsible employee, their status on the day and invoice number of every trusted transaction."""
+    w = Warehouse(spark, root)
+    rows = complete_postings(w.transactions, w.raw.table("documentos_transacao"), w.raw.table("desligamentos"), w.employees)
+    return rows.select("source_system", "id_transacao_natural", "id_funcionario_natural", "funcionario_vigencia_inicio", "data_demissao",
+                       "status_funcionario", "numero_documento", "funcionario_sk")
