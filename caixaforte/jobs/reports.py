@@ -161,4 +161,4 @@ def credit_loss_provision(spark: SparkSession, root: str, day: str = "2025-06-30
 def collection_curves(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's receivables collected after 0 to 360 days, by the customer's rating at issue."""
     w = Warehouse(spark, root)
-    return collections.collection_curves(w.transactions, materialize(w.receipts), w.partners)
+    return collections.collection_curves(w.transactions, w.receipts, w.partners)

@@ -102,3 +102,15 @@ def test_pseudonymize(spark):
     import hashlib
     got = one_col(spark, ["Ana", None], lambda c: fx.pseudonymize(c, "sal"))
     assert got == [hashlib.sha256("salAna".encode()).hexdigest(), None]
+
+
+def test_parsing_cleans_a_text_few_times(spark):
+    df = spark.createDataFrame([("x",)], "v string")
+    for parsed, most in ((fx.parse_money(F.col("v")), 6), (fx.parse_date(F.col("v")), 3), (fx.standardize_enum(F.col("v"), "status_pagamento"), 2)):
+        plan = df.select(parsed.alias("o"))._jdf.queryExecution().analyzed().toString().lower()
+        assert plan.count("regexp_") + plan.count("rlike") <= most
+
+
+def test_amounts_at_the_digit_limit(spark):
+    texts = ["1234567890123456", "12345678901234567", "1.234.567.890.123.456,78", "12.345.678.901.234.567,8", "00000000000000001,5"]
+    assert one_col(spark, texts, fx.parse_money) == [Decimal("1234567890123456.00"), None, Decimal("1234567890123456.78"), None, None]

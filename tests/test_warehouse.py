@@ -121,3 +121,9 @@ def test_cube_and_rollup_add_up(spark, data_dir):
     assert acc.join(grp, ["codigo_iso", "grupo"]).filter("s != valor").count() == 0
     c = reports.finance_cube(Warehouse(spark, root).transactions)
     assert set(r[0] for r in c.select("nivel").distinct().collect()) <= set(range(8))
+
+
+def test_settlements_are_linked_once(spark, sf_small):
+    w = Warehouse(spark, sf_small)
+    for rows in (w.payments, w.receipts):  # read by several reports at a time
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
