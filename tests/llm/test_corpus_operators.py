@@ -1,8 +1,10 @@
 """Corpus operators against brute-force versions, round trips and held-out
 accuracy. All texts here are made up for the tests."""
 
+import math
 import os
 import random
+from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
@@ -132,6 +134,41 @@ def test_held_out_texts_score_better_than_random_ones(spark):
     assert scored[55]["score"] > scored[60]["score"] and scored[60]["n_known"] == 1
 
 
+def log10_by_definition(training, words, order=5):
+    """The probability of words, byte by byte, from all contexts of the training words."""
+    counts = defaultdict(Counter)
+    padded = lambda word: bytes(order) + (word if word == ppm.END else word + b" ")
+    for data in map(padded, training):
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                counts[data[i - k:i]][data[i]] += 1
+    total = 0.0
+    for data in map(padded, words):
+        for i in range(order, len(data)):
+            excluded = {}
+            for k in range(order, -1, -1):
+                seen = counts.get(data[i - k:i], {})
+                left = [c for byte, c in seen.items() if byte not in excluded]
+                if left:
+                    total += math.log10((seen[data[i]] - 0.5 if data[i] in seen else 0.5 * len(left)) / sum(left))
+                if data[i] in seen:
+                    break
+                excluded = seen
+            else:
+                total -= math.log10(257 - len(counts[b""]))
+    return total
+
+
+@pytest.mark.parametrize("held, nodes", [(ppm.HELD, ppm.GROUP_NODES), (25, 40)])
+def test_scores_use_all_contexts_whatever_a_task_can_hold(spark, monkeypatch, held, nodes):
+    monkeypatch.setattr(ppm, "GROUP_NODES", nodes)
+    texts = [prose(i, 30) for i in range(12)] + ["zq xj baranen \u00e9t\u00e9", ""]
+    tokens = [[*t.lower().encode().split(), ppm.END] for t in texts]
+    training = [w for t in tokens[:8] for w in t]
+    for r in ppm.score_texts(documents(spark, texts), F.col("doc_id") < 8, held=held).collect():
+        assert r["score"] == pytest.approx(log10_by_definition(training, tokens[r["row"]["doc_id"]]))
+
+
 def test_repeated_words_are_counted_once():
     text = quality_cascade.Text(b"a b c d a b c x\nline\nline")
     assert (text.n_words, text.n_repeat_words, text.n_dup_lines, text.word_chars) == (10, 6, 1, 16)
