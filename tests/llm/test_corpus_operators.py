@@ -11,8 +11,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from caixaforte.llm import (byte_bpe, line_spread, multiset_hash, near_dedup, passage_dedup, ppm, quality_cascade, source_mix, surrogates,
-                            toxicity)
+from caixaforte.llm import (byte_bpe, line_spread, multiset_hash, near_dedup, passage_dedup, ppm, quality_cascade, queries, source_mix,
+                            surrogates, toxicity)
 from caixaforte.llm.texts import word_count
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -119,6 +119,22 @@ def test_an_inserted_word_hardly_changes_a_fingerprint(spark):
     assert row["near"] > 0.9 and row["pieces"] == 300
 
 
+def test_edited_texts_move_each_text_once(spark):
+    texts = [prose(i, 5 + i) for i in range(9)] + [None, "\u00e9\U0001f389x", ""]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large for it
+    try:
+        edited = queries.edited_texts(documents(spark, texts))
+        got = {r["doc_id"]: (r["next_id"], r["edited"]) for r in edited.collect()}
+        plan = edited._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    texts = [t or "" for t in texts]
+    after = texts[1:] + texts[:1]
+    assert got == {i: ((i + 1) % len(texts), t[:len(t) - len(t) // 2] + n[:len(t) // 2]) for i, (t, n) in enumerate(zip(texts, after))}
+    assert "ReusedExchange" in plan
+
+
 def test_mix_meets_capped_targets(spark):
     sizes = {"a": 10, "b": 10, None: 20}
     docs = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(100 * (n == 20), 100 * (n == 20) + 10 * n)], "doc_id long, source string")
