@@ -1,8 +1,11 @@
 """Divergence of sources against a version that goes through all terms one by one."""
 
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from caixaforte.llm.source_divergence import divergence
@@ -49,3 +52,20 @@ def test_equals_plain_count(spark, min_documents):
 
 def test_empty_table(spark):
     assert divergence(spark.createDataFrame([], "lang string, source string, text string")).collect() == []
+
+
+def test_terms_are_compared_in_a_new_process():
+    """A task may run in a Python worker that has only received its rows before."""
+    code = """
+import sys
+import pyarrow as pa
+from caixaforte.llm.source_divergence import joint_divergence
+print(joint_divergence(pa.ipc.open_stream(sys.stdin.buffer).read_all()).column("value").to_pylist())
+"""
+    rows = [("en", "a", "x", 3, 3, 9), ("en", "a", None, 0, 0, 1), ("en", "b", None, 0, 0, 2)]
+    table = pa.table([pa.array(c) for c in zip(*rows)], names=["lang", "source", "term", "n", "total", "p"])
+    sent = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sent, table.schema) as stream:
+        stream.write_table(table)
+    done = subprocess.run([sys.executable, "-c", code], input=sent.getvalue().to_pybytes(), capture_output=True)
+    assert done.stdout.strip() == b"[4, 4]", done.stderr.decode()  # floor((9 - 2)^2 / (9 + 2))
