@@ -14,7 +14,7 @@ from caixaforte.operators.history import scd2_merge
 from caixaforte.operators.lookups import lookup_key_as_of
 from caixaforte.plans import balances, incremental, reports
 from caixaforte.plans.warehouse import PARTNER_TRACKED, Warehouse
-from caixaforte.session import run_folder
+from caixaforte.session import materialize, run_folder
 from caixaforte.sources.layers import claim_table, write_layer
 from caixaforte.sources.raw import RawTables
 from caixaforte.jobs.trusted import RAW_PARTNER_TRACKED
@@ -62,7 +62,7 @@ def refresh_income_statement(spark: SparkSession, root: str, stored_before: str
     claim_table(spark, path, token)
     late = new.raw.table("raw_transacoes").filter(F.col("ingestion_ts") >= F.lit(stored_before).cast("timestamp_ntz")) \
         .select("source_system", natural_key(F.col("id_transacao_raw")).alias("id_transacao_natural"))
-    touched = incremental.touched_accrual_months(old.transactions, new.transactions, late)
+    touched = materialize(incremental.touched_accrual_months(old.transactions, new.transactions, late))
     incremental.refresh_partitions(spark, path, reports.income_statement(new.transactions), touched, "ano_mes",
                                    token)
     return spark.read.parquet(path).select("ano_mes", "id_area_natural", "codigo_iso", "receita", "despesa",
@@ -75,8 +75,8 @@ def restate_balances(spark: SparkSession, root: str, stored_before: str = "2025-
     landed before ``stored_before``, through ``stored_end``) is stored; each
     touched series is recomputed from its first back-dated day, seeded by
     the stored closing of the day before; untouched stored rows are kept."""
-    old_flows = balances.daily_flows(Warehouse(spark, root, landed_before=stored_before).cash_movements)
-    new_flows = balances.daily_flows(Warehouse(spark, root).cash_movements)
+    old_flows = materialize(balances.daily_flows(Warehouse(spark, root, landed_before=stored_before).cash_movements))
+    new_flows = materialize(balances.daily_flows(Warehouse(spark, root).cash_movements))
     path = f"{run_folder(spark, 'saldos')}/saldos"
     balances.daily_balances(old_flows, end=stored_end).write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
@@ -139,7 +139,7 @@ def orphan_settlement_retry(spark: SparkSession, root: str, first_before: str =
         a = full.settlements(kind).select(F.lit(kind).alias("kind"), "source_system", F.col(nat).alias("id_liquidacao"),
                                           "id_transacao_natural", "source_system_pai")
         accepted = a if accepted is None else accepted.unionByName(a)
-    linked = accepted.join(held, ["kind", "source_system", "id_liquidacao"], "left_semi")
+    linked = materialize(accepted.join(held, ["kind", "source_system", "id_liquidacao"], "left_semi"))
     arrivals = full.raw.table("raw_transacoes").select(
         F.col("source_system").alias("source_system_pai"),
         natural_key(F.col("id_transacao_raw")).alias("id_transacao_natural"), "ingestion_ts") \

@@ -127,3 +127,10 @@ def test_settlements_are_linked_once(spark, sf_small):
     w = Warehouse(spark, sf_small)
     for rows in (w.payments, w.receipts):  # read by several reports at a time
         assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_raw_rows_are_checked_once(spark, sf_small):
+    """Accepted, held and rejected rows are parts of one stored table, so none of them goes back to the raw rows."""
+    w = Warehouse(spark, sf_small)
+    parts = [w.transaction_rejects, w.transaction_keys, w.settlements("pagamento"), w.settlement_orphans("pagamento"), w.settlement_rejects("recebimento")]
+    assert [f for part in parts for f in part.inputFiles() if "/raw_" in f] == []
