@@ -175,6 +175,14 @@ def log10_by_definition(training, words, order=5):
     return total
 
 
+def test_scores_are_the_same_whatever_a_task_can_hold(spark, monkeypatch):
+    texts = [f"the {w}ing of {w} and {w[::-1]} in {i} lines" for i, w in enumerate("walk read paint carry follow gather wander listen answer travel".split())]
+    score = lambda held: {r["row"]["doc_id"]: (r["base_score"], r["score"]) for r in ppm.score_texts(documents(spark, texts), F.col("doc_id") < 8, held=held).collect()}
+    whole = score(ppm.HELD)
+    monkeypatch.setattr(ppm, "FREQUENT", 5)
+    assert score(25) == whole
+
+
 @pytest.mark.parametrize("held, nodes", [(ppm.HELD, ppm.GROUP_NODES), (25, 40)])
 def test_scores_use_all_contexts_whatever_a_task_can_hold(spark, monkeypatch, held, nodes):
     monkeypatch.setattr(ppm, "GROUP_NODES", nodes)
